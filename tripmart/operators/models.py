@@ -32,13 +32,13 @@ from tripmart.schemas import (
 )
 
 
-def stage_trips(raw: DataFrame) -> DataFrame:
+def stage_trips(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type and clean every raw row; no row is dropped.
 
     Times go from epoch nanoseconds to microsecond timestamps, station ids and
     names are trimmed with blanks as NULL, coordinates become finite doubles
     under station-prefixed names.  Ride id, bike type and rider category are
-    kept exactly as delivered.
+    kept exactly as delivered.  Raw columns named in ``carry`` follow unchanged.
     """
     return raw.select(
         as_text("ride_id").alias("ride_id"),
@@ -54,6 +54,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
         safe_double("end_lat").alias("end_station_latitude"),
         safe_double("end_lng").alias("end_station_longitude"),
         as_text("member_casual").alias("member_casual"),
+        *carry,
     )
 
 
