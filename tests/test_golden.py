@@ -129,9 +129,9 @@ def _refresh_months(spark, tmp_path, april, may, lookback_days=0):
     warehouse = str(tmp_path / "warehouse")
     raw_table = f"{warehouse}/raw"
     load_month(april, raw_table, 202504)
-    first = refresh_marts(spark, scan_raw(spark, raw_table), warehouse)
+    first = refresh_marts(spark, scan_raw(spark, raw_table), warehouse, with_counts=True)
     load_month(may, raw_table, 202505)
-    second = refresh_marts(spark, scan_raw(spark, raw_table), warehouse, lookback_days=lookback_days)
+    second = refresh_marts(spark, scan_raw(spark, raw_table), warehouse, lookback_days=lookback_days, with_counts=True)
     return warehouse, first, second
 
 
@@ -163,6 +163,6 @@ def test_rerun_of_a_month_changes_nothing(spark, tmp_path, april):
     before = read_fact(spark, warehouse).collect()
     raw_table = f"{warehouse}/raw"
     load_month(may, raw_table, 202505)
-    again = refresh_marts(spark, scan_raw(spark, raw_table), warehouse)
+    again = refresh_marts(spark, scan_raw(spark, raw_table), warehouse, with_counts=True)
     assert again.facts_after == 10
     assert sorted(map(tuple, read_fact(spark, warehouse).collect())) == sorted(map(tuple, before))

@@ -115,6 +115,30 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def months_between(first: int, last: int) -> list[int]:
+    """Every ``YYYYMM`` from ``first`` to ``last`` inclusive."""
+    out, y, m = [], first // 100, first % 100
+    while y * 100 + m <= last:
+        out.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def read_months(spark: SparkSession, path: str, months: list[int]) -> DataFrame | None:
+    """The stored fact's partitions of ``months`` only, or None if none of them exists.
+
+    Only these months' folders are listed and only their file footers are
+    read to merge schemas, however many months the table holds.
+    """
+    if not months:
+        return None
+    glob = f"{path}/{PARTITION_COLUMN}={{{','.join(str(m) for m in sorted(set(months)))}}}"
+    try:
+        return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(glob)
+    except AnalysisException:
+        return None
+
+
 def month_range(start: str, end: str) -> tuple[int, int]:
     """First and last ``YYYYMM`` touched by the half-open time range ``[start, end)``."""
     s = dt.datetime.fromisoformat(start)
@@ -129,7 +153,9 @@ def scan_time_range(spark: SparkSession, path: str, start: str, end: str) -> Dat
     Parquet reader, where sorted files and row-group statistics skip the rest.
     """
     first, last = month_range(start, end)
-    fact = spark.read.option("mergeSchema", "true").parquet(path)
+    fact = read_months(spark, path, months_between(first, last))
+    if fact is None:
+        fact = spark.read.parquet(path).where(F.lit(False))
     return (
         fact.where(F.col(PARTITION_COLUMN).between(first, last))
         .where(
@@ -162,22 +188,42 @@ def upsert_fact(spark: SparkSession, source: DataFrame, path: str) -> None:
     months = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return
-    stored = read_stored(spark, path)
-    target = None if stored is None else stored.where(F.col(PARTITION_COLUMN).isin(months))
+    target = read_months(spark, path, months)
     merged = merge_upsert(target, source, ["trip_id"])
     if target is not None:
         merged = cut_lineage(merged)
     write_partitioned(merged, path, dynamic=True)
 
 
+def mark_path(fact_path: str) -> str:
+    return f"{fact_path}_mark"
+
+
+def write_mark(spark: SparkSession, fact_path: str, mark: dt.datetime | None) -> None:
+    """Store the fact's high-water mark as a one-row table beside it."""
+    spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("overwrite").parquet(mark_path(fact_path))
+
+
+def stored_mark(spark: SparkSession, fact_path: str, stored: DataFrame) -> dt.datetime:
+    """The stored fact's latest ``started_at``, 1900-01-01 when it has none.
+
+    Read from the one-row mark table kept beside the fact; a fact without one
+    is scanned once.
+    """
+    mark = read_stored(spark, mark_path(fact_path))
+    if mark is not None and mark.first()[0] is not None:
+        return mark.first()[0]
+    return stored.agg(high_water_mark(stored)).first()[0]
+
+
 @dataclass(frozen=True)
 class RefreshResult:
-    """What one refresh run did to the fact."""
+    """What one refresh run did to the fact; counts are None unless requested."""
 
     mark: dt.datetime | None
-    facts_written: int
-    facts_skipped: int
-    facts_after: int
+    facts_written: int | None = None
+    facts_skipped: int | None = None
+    facts_after: int | None = None
 
 
 def refresh_marts(
@@ -187,6 +233,7 @@ def refresh_marts(
     full: bool = False,
     lookback_days: int | None = 0,
     fact_columns: Mapping[str, Column] | None = None,
+    with_counts: bool = False,
 ) -> RefreshResult:
     """One monthly refresh of both dimensions and the fact from all raw rows loaded so far.
 
@@ -197,7 +244,8 @@ def refresh_marts(
     look-back reaches it.  ``full`` rebuilds all three tables and discards what
     was stored.  ``fact_columns`` adds computed columns to the fact, appended to
     the stored schema.  The deduplicated trips are persisted for the run,
-    because the three outputs read them.
+    because the three outputs read them.  ``with_counts`` also counts the fact
+    rows written, skipped and stored, at the cost of extra passes.
     """
     trips = intermediate_trips(stage_trips(raw)).persist()
     try:
@@ -211,16 +259,21 @@ def refresh_marts(
         fact = fct_trips(trips)
         for name, expr in (fact_columns or {}).items():
             fact = fact.withColumn(name, expr)
-        computed = fact.count()
         stored = None if full else read_stored(spark, fact_path)
         if stored is None:
+            mark, source = None, fact
+            validate_keys(fact, ["trip_id"])
             write_partitioned(fact, fact_path)
-            mark, written = None, computed
         else:
-            mark = stored.agg(high_water_mark(stored)).first()[0]
+            mark = stored_mark(spark, fact_path, stored)
             source = filter_incremental(fact, mark, lookback_days=lookback_days or 0)
-            written = source.count()
             upsert_fact(spark, source, fact_path)
+        newest = source.agg(F.max("started_at")).first()[0]
+        marks = [m for m in (mark, newest) if m is not None]
+        write_mark(spark, fact_path, max(marks) if marks else None)
+        if not with_counts:
+            return RefreshResult(mark)
+        computed, written = fact.count(), source.count()
         after = spark.read.option("mergeSchema", "true").parquet(fact_path).count()
         return RefreshResult(mark, written, computed - written, after)
     finally:
