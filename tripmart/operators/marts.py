@@ -79,12 +79,15 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -
 
 
 def write_dimension(spark: SparkSession, source: DataFrame, path: str, keys: list[str], full: bool = False) -> None:
-    """Upsert a dimension by ``keys`` into the table at ``path`` (replace it when ``full``)."""
-    validate_keys(source, keys)
+    """Upsert a dimension by ``keys`` into the table at ``path`` (replace it when ``full``).
+
+    The merged table is materialised in the checkpoint folder first, so the
+    key check runs on stored rows and the write may replace the folder it was
+    read from.  A NULL or repeated key raises before the target is touched.
+    """
     target = None if full else read_stored(spark, path)
-    merged = merge_upsert(target, source, keys)
-    if target is not None:
-        merged = cut_lineage(merged)
+    merged = cut_lineage(merge_upsert(target, source, keys))
+    validate_keys(merged, keys)
     merged.write.mode("overwrite").parquet(path)
 
 
@@ -177,22 +180,43 @@ def filter_incremental(source: DataFrame, mark: dt.datetime, col: str = "started
     return source.where(F.col(col) >= F.lit(since).cast("timestamp"))
 
 
-def upsert_fact(spark: SparkSession, source: DataFrame, path: str) -> None:
-    """Upsert fact rows by ``trip_id`` into their start-month partitions.
+def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | None]:
+    """Check new fact rows and return their start months and their latest start.
+
+    One aggregate, reduced first per ``trip_id`` and then per month, so the
+    driver receives one row per month.  Raises, before anything is written,
+    if a ``trip_id`` is NULL or repeated.
+    """
+    per_trip = source.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(month_key("started_at")).alias("_month"),
+        F.max("started_at").alias("_newest"),
+    )
+    per_month = per_trip.groupBy("_month").agg(
+        F.max("_n").alias("_n"),
+        F.count_if(F.col("trip_id").isNull()).alias("_nulls"),
+        F.max("_newest").alias("_newest"),
+    ).collect()
+    if any(r["_n"] > 1 or r["_nulls"] > 0 for r in per_month):
+        raise ValueError("fact rows have NULL or repeated trip_id; nothing was written")
+    newest = [r["_newest"] for r in per_month if r["_newest"] is not None]
+    return [r["_month"] for r in per_month], (max(newest) if newest else None)
+
 
-    Only the months present in ``source`` are read, merged and rewritten; the
-    month list is one small aggregate of the new rows.
+def upsert_fact(spark: SparkSession, source: DataFrame, path: str) -> dt.datetime | None:
+    """Upsert fact rows by ``trip_id`` into their start-month partitions; return their latest start.
+
+    Only the months present in ``source`` are read, merged and rewritten.
     """
-    source = with_started_month(source)
-    validate_keys(source, ["trip_id"])
-    months = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
+    months, newest = profile_fact_source(source)
     if not months:
-        return
+        return None
     target = read_months(spark, path, months)
-    merged = merge_upsert(target, source, ["trip_id"])
+    merged = merge_upsert(target, with_started_month(source), ["trip_id"])
     if target is not None:
         merged = cut_lineage(merged)
     write_partitioned(merged, path, dynamic=True)
+    return newest
 
 
 def mark_path(fact_path: str) -> str:
@@ -204,16 +228,19 @@ def write_mark(spark: SparkSession, fact_path: str, mark: dt.datetime | None) ->
     spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("overwrite").parquet(mark_path(fact_path))
 
 
-def stored_mark(spark: SparkSession, fact_path: str, stored: DataFrame) -> dt.datetime:
-    """The stored fact's latest ``started_at``, 1900-01-01 when it has none.
+def stored_mark(spark: SparkSession, fact_path: str) -> dt.datetime | None:
+    """The stored fact's latest ``started_at``: 1900-01-01 when it holds no rows, None when there is no fact.
 
-    Read from the one-row mark table kept beside the fact; a fact without one
-    is scanned once.
+    Read from the one-row mark table kept beside the fact, so a refresh does
+    not scan the stored fact to find it; a fact stored without that table is
+    scanned once.
     """
     mark = read_stored(spark, mark_path(fact_path))
-    if mark is not None and mark.first()[0] is not None:
-        return mark.first()[0]
-    return stored.agg(high_water_mark(stored)).first()[0]
+    if mark is not None:
+        value = mark.first()[0]
+        return value if value is not None else dt.datetime.fromisoformat(EPOCH_MARK)
+    fact = read_stored(spark, fact_path)
+    return None if fact is None else fact.agg(high_water_mark(fact)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -259,16 +286,14 @@ def refresh_marts(
         fact = fct_trips(trips)
         for name, expr in (fact_columns or {}).items():
             fact = fact.withColumn(name, expr)
-        stored = None if full else read_stored(spark, fact_path)
-        if stored is None:
-            mark, source = None, fact
-            validate_keys(fact, ["trip_id"])
+        mark = None if full else stored_mark(spark, fact_path)
+        if mark is None:
+            source = fact
+            _, newest = profile_fact_source(fact)
             write_partitioned(fact, fact_path)
         else:
-            mark = stored_mark(spark, fact_path, stored)
             source = filter_incremental(fact, mark, lookback_days=lookback_days or 0)
-            upsert_fact(spark, source, fact_path)
-        newest = source.agg(F.max("started_at")).first()[0]
+            newest = upsert_fact(spark, source, fact_path)
         marks = [m for m in (mark, newest) if m is not None]
         write_mark(spark, fact_path, max(marks) if marks else None)
         if not with_counts:
