@@ -561,3 +561,22 @@ SELECT a.side, a.ride_id, a.started_at, a.ended_at, a.start_station_id, a.end_st
        (SELECT min(b.load_month) FROM first_load b WHERE {_KEY_MATCH}) AS load_month
 FROM gaps a"""
 )
+
+# Operations reports ---------------------------------------------------------------
+
+STATION_DAILY_FLOW_SQL = MODELS + """
+, ends AS (
+  SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS trip_date, 1 AS pickup FROM fct_trips
+  WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, CAST(ended_at AS DATE), 0 FROM fct_trips WHERE end_station_id IS NOT NULL
+)
+SELECT station_id, trip_date, CAST(sum(pickup) AS BIGINT) AS pickups, CAST(sum(1 - pickup) AS BIGINT) AS dropoffs,
+       CAST(sum(1 - pickup) - sum(pickup) AS BIGINT) AS net_flow
+FROM ends GROUP BY station_id, trip_date"""
+
+HOURLY_DEMAND_PROFILE_SQL = MODELS + f"""
+SELECT CAST(dayofweek(started_at) + 1 AS INTEGER) AS weekday, CAST(hour(started_at) AS INTEGER) AS start_hour,
+       member_casual, count(*) AS trip_count,
+       round(avg(trip_duration_minutes), {DECIMALS}) AS avg_trip_duration_minutes
+FROM fct_trips GROUP BY ALL"""
