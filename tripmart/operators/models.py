@@ -161,10 +161,7 @@ def station_endpoints(trips: DataFrame, with_started_at: bool = False) -> DataFr
             *[F.col(c) for c in extra],
         )
 
-    return (
-        trips.select(F.inline(F.array(end("start"), end("end"))))
-        .where(F.col("station_id").isNotNull())
-    )
+    return filter_complete(trips.select(F.inline(F.array(end("start"), end("end")))), ["station_id"])
 
 
 def canonical_station_name(endpoints: DataFrame) -> DataFrame:
@@ -194,9 +191,7 @@ def coordinate_endpoints(trips: DataFrame) -> DataFrame:
             F.col(f"{prefix}_station_longitude").alias("longitude"),
         )
 
-    return trips.select(F.inline(F.array(end("start"), end("end")))).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    return filter_complete(trips.select(F.inline(F.array(end("start"), end("end")))), ["latitude", "longitude"])
 
 
 def dim_location(trips: DataFrame) -> DataFrame:
