@@ -65,7 +65,7 @@ def test_fact_upsert_rewrites_only_touched_months_and_grows_schema(spark, tmp_pa
     april_files = sorted(p.name for p in (tmp_path / "fact" / "started_month=202504").glob("*.parquet"))
     new = fact_rows(spark, [("b", t(2025, 5, 1), "casual", "classic_bike", 20), ("c", t(2025, 5, 2), "member", "electric_bike", 3)])
     upsert_fact(spark, new.withColumn("extra", F.lit(7)), path)
-    stored = read_stored(spark, path)
+    stored = read_stored(spark, path, merge_schema=True)
     assert rows(stored, "trip_id", "v", "extra", "started_month") == [
         ("a", 1, None, 202504),
         ("b", 20, 7, 202505),

@@ -36,10 +36,14 @@ CLUSTER_BY = ["member_casual", "rideable_type"]
 EPOCH_MARK = "1900-01-01 00:00:00"
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` with merged schemas, or None if there is none yet."""
+def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet.
+
+    ``merge_schema`` reads every file footer to union the schemas; it is needed
+    only for tables whose columns grow, such as the fact.
+    """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     except AnalysisException:
         return None
 
@@ -239,7 +243,7 @@ def stored_mark(spark: SparkSession, fact_path: str) -> dt.datetime | None:
     if mark is not None:
         value = mark.first()[0]
         return value if value is not None else dt.datetime.fromisoformat(EPOCH_MARK)
-    fact = read_stored(spark, fact_path)
+    fact = read_stored(spark, fact_path, merge_schema=True)
     return None if fact is None else fact.agg(high_water_mark(fact)).first()[0]
 
 
