@@ -188,7 +188,7 @@ def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | Non
     """Check new fact rows and return their start months and their latest start.
 
     One aggregate, reduced first per ``trip_id`` and then per month, so the
-    driver receives one row per month.  Raises, before anything is written,
+    job returns one row per month.  Raises, before anything is written,
     if a ``trip_id`` is NULL or repeated.
     """
     per_trip = source.groupBy("trip_id").agg(
