@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.marts import (
     merge_upsert,
     month_range,
+    partition_profile,
     read_stored,
     scan_time_range,
     upsert_fact,
@@ -140,3 +141,22 @@ def test_stopped_write_is_ignored_and_replaced(spark, tmp_path):
     assert rows(scan_raw(spark, table), "ride_id") == [("a",)]
     load_month(raw(spark, ["b"], 202512), table, 202512)
     assert rows(scan_raw(spark, table), "ride_id") == [("b",)]
+
+
+def test_partition_profile_matches_the_folder(spark, tmp_path):
+    path = tmp_path / "fact"
+    t = dt.datetime
+    data = [(f"t{i}", t(2025, 4 + i % 3, 1 + i % 28), "member", "classic_bike", i) for i in range(30)]
+    write_partitioned(fact_rows(spark, data), str(path))
+    # A non-data file in a month folder is not counted.
+    (path / "started_month=202504" / "notes.txt").write_text("not data")
+    got = {r.started_month: r for r in partition_profile(spark, str(path)).collect()}
+    expected_rows = {202504: 10, 202505: 10, 202506: 10}
+    sizes = {m: [f.stat().st_size for f in (path / f"started_month={m}").glob("*.parquet")] for m in expected_rows}
+    total = sum(sum(v) for v in sizes.values())
+    assert sorted(got) == sorted(expected_rows)
+    for month, n in expected_rows.items():
+        assert got[month].row_count == n
+        assert got[month].file_count == len(sizes[month])
+        assert got[month].total_bytes == sum(sizes[month])
+        assert got[month].share_of_table_bytes_pct == pytest.approx(100.0 * sum(sizes[month]) / total)

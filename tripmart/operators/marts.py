@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import month_key
 from tripmart.operators.models import dim_location, dim_stations, fct_trips, intermediate_trips, stage_trips
+from tripmart.operators.profiling import with_share
 from tripmart.schemas import FACT_COLUMNS
 from tripmart.session import cut_lineage
 
 PARTITION_COLUMN = "started_month"
 CLUSTER_BY = ["member_casual", "rideable_type"]
 EPOCH_MARK = "1900-01-01 00:00:00"
+# Names of the data files in a table folder.
+DATA_FILES = "*.parquet"
 
 
 def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -173,6 +176,38 @@ def scan_time_range(spark: SparkSession, path: str, start: str, end: str) -> Dat
     )
 
 
+def partition_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Rows, data files and bytes per stored month, with each month's share of the table's bytes.
+
+    A query filtering on one month reads only that month's files, so the
+    share is the part of the table such a query scans; it shows what the
+    month partitioning saves and whether months are evenly sized.  Sizes come
+    from the file listing (no file content is read) and row counts from the
+    Parquet files, reading no data column.  Both sides are reduced to one row
+    per month before they are joined.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", DATA_FILES)
+        .load(path)
+        .groupBy(PARTITION_COLUMN)
+        .agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes"))
+    )
+    rows = (
+        spark.read.option("pathGlobFilter", DATA_FILES)
+        .parquet(path)
+        .groupBy(PARTITION_COLUMN)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    profile = rows.join(files, PARTITION_COLUMN, "full").select(
+        PARTITION_COLUMN,
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.coalesce("file_count", F.lit(0)).alias("file_count"),
+        F.coalesce("total_bytes", F.lit(0)).alias("total_bytes"),
+    )
+    return with_share(profile, "total_bytes", [], name="share_of_table_bytes_pct")
+
+
 def high_water_mark(target: DataFrame, col: str = "started_at") -> Column:
     """Latest stored ``col``, or 1900-01-01 when the table is empty (an aggregate column)."""
     return F.coalesce(F.max(col), F.lit(EPOCH_MARK).cast("timestamp"))
