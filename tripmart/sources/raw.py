@@ -45,11 +45,13 @@ def load_month(df: DataFrame, table: str, month: int) -> None:
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace exactly the load months present in ``df`` in one job; other months are untouched.
 
-    A month without rows in ``df`` keeps its stored partition.
+    A month without rows in ``df`` keeps its stored partition.  ``rebalance``
+    groups rows by month for the writer but lets adaptive execution split a
+    large month over several tasks and files.
     """
     (
         as_raw(df)
-        .repartition("load_month")
+        .hint("rebalance", "load_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_month")
