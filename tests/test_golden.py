@@ -166,3 +166,35 @@ def test_rerun_of_a_month_changes_nothing(spark, tmp_path, april):
     again = refresh_marts(spark, scan_raw(spark, raw_table), warehouse, with_counts=True)
     assert again.facts_after == 10
     assert sorted(map(tuple, read_fact(spark, warehouse).collect())) == sorted(map(tuple, before))
+
+
+def test_station_rename_timeline_on_hand_built_endpoints(spark):
+    import datetime as dt
+
+    from tripmart.operators.reports import station_rename_timeline
+
+    def at(month, day=1):
+        return dt.datetime(2025, month, day, 8, 0)
+
+    rows = (
+        # Station A: "Old" in April, tie in May goes to the smaller name, unnamed in June, "New" in July.
+        [("A", "Old", at(4))] * 3
+        + [("A", "New", at(5)), ("A", "Alt", at(5, 2)), ("A", None, at(5, 3))]
+        + [("A", None, at(6))]
+        + [("A", "New", at(7))] * 2
+        + [("A", "Old", at(7, 5))]
+        # Station B: one name only; a large group for one month.
+        + [("B", "Only", at(4, d % 28 + 1)) for d in range(500)]
+    )
+    endpoints = spark.createDataFrame(rows, "station_id string, station_name string, started_at timestamp")
+    got = {
+        (r.station_id, r.started_month): (r.station_name, r.name_count, r.endpoint_count, r.previous_name, r.renamed)
+        for r in station_rename_timeline(endpoints).collect()
+    }
+    assert got == {
+        ("A", 202504): ("Old", 1, 3, None, False),
+        ("A", 202505): ("Alt", 2, 3, "Old", True),
+        ("A", 202506): (None, 0, 1, "Alt", False),
+        ("A", 202507): ("New", 2, 3, "Alt", True),
+        ("B", 202504): ("Only", 1, 500, None, False),
+    }

@@ -208,6 +208,24 @@ SELECT station_id, station_name, count(*) AS endpoint_count,
        min(started_at) AS first_seen, max(started_at) AS last_seen
 FROM station_endpoints GROUP BY station_id, station_name"""
 
+STATION_RENAME_TIMELINE_SQL = MODELS + """
+, per_name AS (
+  SELECT station_id, CAST(strftime(started_at, '%Y%m') AS INTEGER) AS started_month, station_name, count(*) AS uses
+  FROM station_endpoints GROUP BY ALL
+), months AS (
+  SELECT station_id, started_month,
+         arg_min(station_name, (-uses, station_name)) FILTER (WHERE station_name IS NOT NULL) AS station_name,
+         count(station_name) AS name_count, CAST(sum(uses) AS BIGINT) AS endpoint_count
+  FROM per_name GROUP BY station_id, started_month
+)
+, timeline AS (
+  SELECT *, last_value(station_name IGNORE NULLS) OVER (
+           PARTITION BY station_id ORDER BY started_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+         ) AS previous_name
+  FROM months
+)
+SELECT *, coalesce(station_name <> previous_name, false) AS renamed FROM timeline"""
+
 # Profiling over raw rows ----------------------------------------------------
 
 _BLANK_ENDPOINTS = """
