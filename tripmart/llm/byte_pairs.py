@@ -20,11 +20,11 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.expressions import let
 from tripmart.plans.common import input_table
 
 # The split pattern published with the rank files; (?U) gives \s its Unicode meaning.
@@ -42,11 +42,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def token_character(rank: int) -> str:
     """The character that stands for a token; characters sort as their ranks."""
     point = rank + 1
