@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 COMMON_WORDS = 400_000
 # Code points that no character may have.
 SURROGATES = (0xD800, 0xE000)
+# The seed of Spark's hash function, and its bits that are used.
+HASH_SEED, LOW_BITS = 42, 2**31 - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,16 +56,16 @@ def character_rank(character: Column) -> Column:
 
 
 def hashed_maps(entries: dict[str, str]) -> list[dict[str, str]]:
-    """The entries dealt into about half as many maps, by the CRC of their keys."""
+    """The entries dealt into about half as many maps, by the hash of their keys."""
     maps: list[dict[str, str]] = [{} for _ in range(max(1, len(entries) // 2))]
     for key, value in entries.items():
-        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+        maps[(xxhash.xxh64_intdigest(key.encode(), HASH_SEED) & LOW_BITS) % len(maps)][key] = value
     return maps
 
 
 def find(maps: Column, key: Column) -> Column:
     """The key's value in a table of ``hashed_maps``, or null."""
-    return maps[(F.crc32(key.cast("binary")) % F.size(maps)).cast("int")][key]
+    return maps[(F.xxhash64(key).bitwiseAND(LOW_BITS) % F.size(maps)).cast("int")][key]
 
 
 def words_of(text: Column) -> Column:
