@@ -177,7 +177,8 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", data: str
     table = vocabulary_table(rows.sparkSession, ranks).select("hex").scalar()
     pieces = lambda digits: F.unhex(F.array_join(F.transform(F.col(f"row.{ids}"), lambda i: digits[i]), ""))
     packed = rows.select(F.struct("*").alias("row")).withColumn("digits", table)
-    return packed.select("row.*", let(F.col("digits"), pieces).alias(data))
+    joined = packed.select("row", let(F.col("digits"), pieces).alias("joined"))
+    return joined.select("row.*", F.col("joined").alias(data))
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

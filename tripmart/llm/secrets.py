@@ -152,7 +152,7 @@ def redact(docs: DataFrame, path: str = "source", findings: DataFrame | None = N
     )
     clean = F.when(F.rlike(text, F.lit(CANDIDATE)), let(found_in(text, F.col(f"row.`{path}`"), forest), between)).otherwise(text)
     packed = docs.select(F.struct("*").alias("row")).select("row", clean.alias("clean"))
-    changed = {"text": F.col("clean"), "n_chars": F.when(F.col("clean") == text, F.col("row.n_chars")).otherwise(F.char_length("clean")) if "n_chars" in docs.columns else None}
+    changed = {"text": F.col("clean"), "n_chars": F.when(F.col("clean").eqNullSafe(text), F.col("row.n_chars")).otherwise(F.char_length("clean")) if "n_chars" in docs.columns else None}
     return packed.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
