@@ -1,9 +1,11 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators.marts import (
+    filter_incremental,
     merge_upsert,
     month_range,
     partition_profile,
@@ -160,3 +162,17 @@ def test_partition_profile_matches_the_folder(spark, tmp_path):
         assert got[month].file_count == len(sizes[month])
         assert got[month].total_bytes == sum(sizes[month])
         assert got[month].share_of_table_bytes_pct == pytest.approx(100.0 * sum(sizes[month]) / total)
+
+
+def test_look_back_follows_utc_when_the_driver_repeats_an_hour(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/Chicago")
+    time.tzset()
+    try:
+        # 06:30 UTC is the second 01:30 in Chicago on the night the clocks go back.
+        times = ["2025-11-02 05:45:00", "2025-11-02 06:15:00", "2025-11-02 06:30:00"]
+        rows = spark.createDataFrame([(t,) for t in times], "t string").select(F.expr("cast(t as timestamp)").alias("started_at"))
+        kept = filter_incremental(rows, dt.datetime(2025, 11, 2, 6, 15)).select(F.date_format("started_at", "HH:mm")).collect()
+        assert sorted(r[0] for r in kept) == ["06:15", "06:30"]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -133,10 +133,12 @@ def distance_meters(
     lat2: Column | str,
     lng2: Column | str,
     radius: float = EARTH_RADIUS_METERS,
+    strict: bool = True,
 ) -> Column:
     """Great-circle (haversine) distance in metres; NULL if any input is NULL.
 
-    A latitude beyond +-90 degrees is an error, as it names no point.
+    A latitude beyond +-90 degrees is an error, as it names no point; without
+    ``strict`` the formula's value is returned, so one bad row cannot stop a load.
     """
     a1, o1, a2, o2 = (_col(c) for c in (lat1, lng1, lat2, lng2))
     phi1, phi2 = F.radians(a1), F.radians(a2)
@@ -146,6 +148,8 @@ def distance_meters(
     d = F.lit(2 * radius) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
     any_null = a1.isNull() | o1.isNull() | a2.isNull() | o2.isNull()
     out_of_range = (F.abs(a1) > 90) | (F.abs(a2) > 90)
+    if not strict:
+        return F.when(~any_null, d)
     return (
         F.when(any_null, F.lit(None).cast("double"))
         .when(out_of_range, F.raise_error(F.lit("latitude outside [-90, 90]")).cast("double"))

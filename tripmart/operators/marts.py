@@ -37,6 +37,21 @@ CLUSTER_BY = ["member_casual", "rideable_type"]
 EPOCH_MARK = "1900-01-01 00:00:00"
 # Names of the data files in a table folder.
 DATA_FILES = "*.parquet"
+# Spark's condition for a folder that does not exist; any other error must not pass for "no table yet".
+NO_PATH = "PATH_NOT_FOUND"
+
+
+def to_micros(time: dt.datetime) -> int:
+    """A UTC time without zone as epoch microseconds.
+
+    Marks pass between Spark and Python in this form only: a timestamp would
+    pass through the driver's local clock, which repeats an hour every autumn.
+    """
+    return (time - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
 def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -47,7 +62,9 @@ def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> D
     """
     try:
         return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != NO_PATH:
+            raise
         return None
 
 
@@ -145,7 +162,9 @@ def read_months(spark: SparkSession, path: str, months: list[int]) -> DataFrame
     glob = f"{path}/{PARTITION_COLUMN}={{{','.join(str(m) for m in sorted(set(months)))}}}"
     try:
         return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(glob)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != NO_PATH:
+            raise
         return None
 
 
@@ -216,7 +235,7 @@ def high_water_mark(target: DataFrame, col: str = "started_at") -> Column:
 def filter_incremental(source: DataFrame, mark: dt.datetime, col: str = "started_at", lookback_days: int = 0) -> DataFrame:
     """Rows at or after the mark, less a look-back of whole days."""
     since = mark - dt.timedelta(days=lookback_days or 0)
-    return source.where(F.col(col) >= F.lit(since).cast("timestamp"))
+    return source.where(F.col(col) >= F.timestamp_micros(F.lit(to_micros(since))))
 
 
 def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | None]:
@@ -229,7 +248,7 @@ def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | Non
     per_trip = source.groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(month_key("started_at")).alias("_month"),
-        F.max("started_at").alias("_newest"),
+        F.max(F.unix_micros("started_at")).alias("_newest"),
     )
     per_month = per_trip.groupBy("_month").agg(
         F.max("_n").alias("_n"),
@@ -239,7 +258,7 @@ def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | Non
     if any(r["_n"] > 1 or r["_nulls"] > 0 for r in per_month):
         raise ValueError("fact rows have NULL or repeated trip_id; nothing was written")
     newest = [r["_newest"] for r in per_month if r["_newest"] is not None]
-    return [r["_month"] for r in per_month], (max(newest) if newest else None)
+    return [r["_month"] for r in per_month], (from_micros(max(newest)) if newest else None)
 
 
 def upsert_fact(spark: SparkSession, source: DataFrame, path: str) -> dt.datetime | None:
@@ -264,7 +283,9 @@ def mark_path(fact_path: str) -> str:
 
 def write_mark(spark: SparkSession, fact_path: str, mark: dt.datetime | None) -> None:
     """Store the fact's high-water mark as a one-row table beside it."""
-    spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("overwrite").parquet(mark_path(fact_path))
+    micros = None if mark is None else to_micros(mark)
+    row = spark.createDataFrame([(micros,)], "mark long").select(F.timestamp_micros("mark").alias("mark"))
+    row.coalesce(1).write.mode("overwrite").parquet(mark_path(fact_path))
 
 
 def stored_mark(spark: SparkSession, fact_path: str) -> dt.datetime | None:
@@ -276,10 +297,10 @@ def stored_mark(spark: SparkSession, fact_path: str) -> dt.datetime | None:
     """
     mark = read_stored(spark, mark_path(fact_path))
     if mark is not None:
-        value = mark.first()[0]
-        return value if value is not None else dt.datetime.fromisoformat(EPOCH_MARK)
+        value = mark.select(F.unix_micros("mark")).first()[0]
+        return from_micros(value) or dt.datetime.fromisoformat(EPOCH_MARK)
     fact = read_stored(spark, fact_path, merge_schema=True)
-    return None if fact is None else fact.agg(high_water_mark(fact)).first()[0]
+    return None if fact is None else from_micros(fact.agg(F.unix_micros(high_water_mark(fact))).first()[0])
 
 
 @dataclass(frozen=True)

@@ -274,7 +274,7 @@ def fct_trips(
     measures = {
         "trip_duration_minutes": duration_minutes("started_at", "ended_at").cast("long"),
         "trip_distance_meters": F.when(
-            both, distance_meters("_start_lat", "_start_lng", "_end_lat", "_end_lng")
+            both, distance_meters("_start_lat", "_start_lng", "_end_lat", "_end_lng", strict=False)
         ),
     }
     return with_keys.select(*[measures[c].alias(c) if c in measures else F.col(c) for c in FACT_COLUMNS])
