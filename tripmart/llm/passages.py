@@ -11,11 +11,11 @@ neighbours.  Anchors with very many different pieces are dealt out by the hash o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import store
@@ -32,7 +32,8 @@ MOST_PIECES = 500
 # Closes a piece: no UTF-8 text has it.
 CLOSE = b"\xff"
 PIECES = "doc_id long, start int, strings int, anchor long, content long"
-REPEATS = "anchor long, content long, at array<int>"
+RUNS = "array<struct<first:int,last:int>>"
+REPEATS = f"anchor long, content long, runs {RUNS}"
 
 
 def anchored_pieces(data: np.ndarray, starts: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -71,8 +72,19 @@ def find_pieces(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
 
 
-def repeated_strings(pieces: list[bytes], length: int) -> list[list[int]]:
-    """For each different piece, which of its strings start elsewhere too, found in one suffix array."""
+def as_runs(positions: Iterable[int]) -> list[tuple[int, int]]:
+    """First and last of each run of neighbouring positions."""
+    runs_found: list[tuple[int, int]] = []
+    for at in sorted(positions):
+        if runs_found and runs_found[-1][1] == at - 1:
+            runs_found[-1] = runs_found[-1][0], at
+        else:
+            runs_found.append((at, at))
+    return runs_found
+
+
+def repeated_strings(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    """For each different piece, the runs of its strings that start elsewhere too, found in one suffix array."""
     text = CLOSE.join([*pieces, b""])
     owner, offset = [], []
     for i, piece in enumerate(pieces):
@@ -87,7 +99,7 @@ def repeated_strings(pieces: list[bytes], length: int) -> list[list[int]]:
             found[owner[at]].add(offset[at])
             found[owner[last]].add(offset[last])
         last = at
-    return [sorted(f) for f in found]
+    return [as_runs(f) for f in found]
 
 
 def by_suffix_array(pieces: DataFrame, length: int) -> DataFrame:
@@ -98,7 +110,8 @@ def by_suffix_array(pieces: DataFrame, length: int) -> DataFrame:
 
         def result() -> pd.DataFrame:
             found = repeated_strings([p for _, _, p in held], length)
-            return pd.DataFrame([(k, c, at) for (k, c, _), at in zip(held, found) if at], columns=["anchor", "content", "at"])
+            rows = [(k, c, [{"first": a, "last": b} for a, b in r]) for (k, c, _), r in zip(held, found) if r]
+            return pd.DataFrame(rows, columns=["anchor", "content", "runs"])
 
         size = 0
         for batch in batches:
@@ -119,7 +132,8 @@ def by_string(pieces: DataFrame, length: int) -> DataFrame:
     strings = pieces.select("anchor", "content", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("at"))
     hashed = strings.select("anchor", "content", "at", F.xxhash64(F.substring("piece", F.col("at") + 1, F.lit(length))).alias("string"))
     twice = hashed.groupBy("anchor", "string").count().where("count > 1")
-    return hashed.join(twice, ["anchor", "string"], "left_semi").groupBy("anchor", "content").agg(F.collect_list("at").alias("at"))
+    single = F.array_sort(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last")))).cast(RUNS)
+    return hashed.join(twice, ["anchor", "string"], "left_semi").groupBy("anchor", "content").agg(single.alias("runs"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -139,16 +153,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     found = by_suffix_array(compared.where(F.col("different") <= MOST_PIECES), length).union(
         by_string(compared.where(F.col("different") > MOST_PIECES), length)
     )
-    whole = contents.where("times > 1").select("anchor", "content", F.sequence(F.lit(0), F.col("place.strings") - 1).alias("at"))
-    repeats = whole.union(found).groupBy("anchor", "content").agg(F.max_by("at", F.size("at")).alias("at"))
-
-    def runs_of(at: Column) -> Column:
-        """Positions as start and end of each run without gaps, in bytes."""
-        first = F.filter(at, lambda x: ~F.array_contains(at, x - 1))
-        final = F.filter(at, lambda x: ~F.array_contains(at, x + 1))
-        return F.zip_with(F.sort_array(first), F.sort_array(final), lambda a, b: F.struct((F.col("start") + a).alias("start"), (F.col("start") + b + length).alias("end")))
-
-    spans = pieces.join(repeats, ["anchor", "content"]).select("doc_id", F.explode(runs_of(F.col("at"))).alias("span"))
+    everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("place.strings") - 1).alias("last"))).cast(RUNS)
+    whole = contents.where("times > 1").select("anchor", "content", everything.alias("runs"))
+    partly = found.join(whole, ["anchor", "content"], "left_anti")
+    spans = pieces.join(whole.union(partly), ["anchor", "content"]).select("doc_id", "start", F.explode("runs").alias("run")).select(
+        "doc_id", F.struct((F.col("start") + F.col("run.first")).alias("start"), (F.col("start") + F.col("run.last") + length).alias("end")).alias("span")
+    )
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
