@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.components import store
 from tripmart.llm.expressions import let
 from tripmart.plans.common import input_table
 
@@ -131,7 +132,10 @@ def fold_word(word: Column, table: Column) -> Column:
 
 
 def common_words_table(docs: DataFrame, table: DataFrame, text: str, most: int) -> DataFrame:
-    """One row with the token characters of the ``most`` frequent words of all the texts."""
+    """One row with the token characters of the ``most`` frequent words of all the texts.
+
+    It is built and stored by tasks, laid out as ``hashed_maps``, so that the driver only passes it on.
+    """
     frequent = (
         docs.select(F.explode(words_of(F.col(text))).alias("word"))
         .groupBy("word")
@@ -143,10 +147,14 @@ def common_words_table(docs: DataFrame, table: DataFrame, text: str, most: int)
         .withColumn("table", table.select(F.struct("*")).scalar())
         .select("word", let(F.col("table"), lambda t: fold_word(F.col("word"), t)).alias("tokens"))
     )
-    rows = frequent.toPandas()
-    return docs.sparkSession.createDataFrame(
-        [(hashed_maps(dict(zip(rows["word"], rows["tokens"]))),)], "common array<map<string,string>>"
-    )
+    maps = max(1, most // 2)
+    number = (F.xxhash64("word").bitwiseAND(LOW_BITS) % maps).alias("map")
+    filled = frequent.groupBy(number).agg(F.collect_list(F.struct("word", "tokens")).alias("entries"))
+    every = docs.sparkSession.range(maps).withColumnRenamed("id", "map").join(filled, "map", "left")
+    ordered = every.agg(F.sort_array(F.collect_list(F.struct("map", "entries"))).alias("maps"))
+    none = F.array().cast("array<struct<word:string,tokens:string>>")
+    as_map = lambda m: F.map_from_entries(F.coalesce(m["entries"], none))
+    return store(ordered.select(F.transform("maps", as_map).alias("common")), "common-words")
 
 
 def encode(
