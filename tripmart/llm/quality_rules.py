@@ -22,9 +22,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# A line is boilerplate from this many documents of a host on, if they are also this share of them.
+# A line is boilerplate from this many documents of a host on, however large the host is.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.05
 # A document is depleted when less than this share of its bytes is left.
 LEAST_LEFT = 0.3
 
@@ -100,15 +99,9 @@ def normalised(line: Column) -> Column:
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """``host`` and ``line`` (its hash) of the lines that count as boilerplate there."""
     hashes = F.array_distinct(F.array_compact(F.transform(F.split(text_of(F.col("text")), "\n"), normalised)))
-    hosts = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
-    counts = (
-        docs.select(F.col(host).alias("host"), F.explode(hashes).alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") >= LINE_DOCUMENTS)
-    )
-    same_host = counts["host"].eqNullSafe(hosts["host"])
-    return counts.join(hosts, same_host).where(F.col("documents") >= LINE_SHARE * F.col("host_documents")).select(counts["host"], "line")
+    lines = docs.select(F.col(host).alias("host"), F.explode(hashes).alias("line"))
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    return counts.where(F.col("documents") >= LINE_DOCUMENTS).select("host", "line")
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
