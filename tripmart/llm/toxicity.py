@@ -62,7 +62,7 @@ WORD_LANGUAGE = {hash_of(w): i for i, words in enumerate(FUNCTION_WORDS.values()
 def word_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Table rows of each word, where each text's words begin, and each text's language.
 
-    An unseen word-like mark closes every text, so none is without words and no filter sees two texts.
+    Unseen word-like marks close every text, so each has at least one window of every width.
     """
     data, starts = joined_bytes([f"{(t or '').lower()} {'0 ' * (max(WIDTHS))}" for t in texts])
     begin, end = runs(IS_WORD[data])
@@ -116,7 +116,10 @@ class TextNetwork:
             self.output[k * FILTERS] = 3.0
 
     def pooled(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray], np.ndarray]:
-        """Each filter's largest response in each text, where it was, and the words' vectors."""
+        """Each filter's largest response in each text, its responses to all windows, and where the texts end.
+
+        A window that runs on into the next text belongs to neither and never is the largest.
+        """
         words = self.table[rows].sum(axis=1)
         most, where = [], {}
         ends = np.append(first[1:], len(words))
@@ -125,6 +128,7 @@ class TextNetwork:
             response = sum(
                 words[j : j + windows] @ weights[j * DIMENSIONS : (j + 1) * DIMENSIONS] for j in range(width)
             )
+            response[(ends[:-1, None] - np.arange(1, width)).ravel()] = -np.inf
             top = np.maximum.reduceat(response, np.minimum(first, windows - 1), axis=0)
             most.append(top)
             where[width] = response
