@@ -31,6 +31,10 @@ QUERY_BLOCK = 2048
 TOGETHER = 256
 # Share of a block that may remain possible when reading stops.
 FEW = 0.02
+# Postings are kept up to this absolute value, and read while partial scores are exact in single precision.
+# Beyond either, every vector of the block is scored in full.
+LARGEST_VALUE = 512
+LARGEST_PARTIAL = 2**22
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -43,6 +47,9 @@ class ImpactIndex:
         self.levels: list[tuple[int, list[tuple[int, int, np.ndarray]]]] = []
         self.unread = []  # the length of each vector's part below a level
         squares = vectors.astype(np.float64) ** 2
+        self.longest = np.sqrt(squares.sum(axis=1).max(initial=0))
+        if sizes.max(initial=0) > LARGEST_VALUE:
+            return
         order = np.argsort(-sizes, axis=0, kind="stable")
         ranked = np.take_along_axis(vectors, order, axis=0)
         for value in range(int(sizes.max(initial=0)), 0, -1):
@@ -61,9 +68,12 @@ class ImpactIndex:
         count = len(self.vectors)
         scores = np.zeros((count, len(queries)), np.float32)
         lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+        largest = self.longest * lengths.max(initial=0)
+        if largest >= 2**63:
+            raise OverflowError("vectors are too long for their scores to be 64-bit integers")
         columns = queries.T.astype(np.float32)
         possible = np.ones(scores.shape, bool)
-        for (value, postings), unread in zip(self.levels, self.unread):
+        for (value, postings), unread in zip(self.levels if largest < LARGEST_PARTIAL else [], self.unread):
             for dimension, sign, rows in postings:
                 scores[rows] += columns[dimension] * np.float32(sign * value)
             if count > best and value in PROOF_VALUES:
@@ -93,7 +103,7 @@ def best_of_block(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame, best
     found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
     if len(queries) and len(vectors):
         ids = vectors["vec_id"].to_numpy()
-        index = ImpactIndex(np.stack(vectors["v"]).astype(np.int16))
+        index = ImpactIndex(np.stack(vectors["v"]).astype(np.int64))
         for at in range(0, len(queries), TOGETHER):
             some = queries.iloc[at : at + TOGETHER]
             results = index.search(np.stack(some["v"]).astype(np.int32), best + 1)
