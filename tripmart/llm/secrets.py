@@ -162,8 +162,9 @@ def train_forest(findings: DataFrame) -> Callable[[Column], Column]:
     """A function from a struct of FEATURES to the chance that the finding is a secret."""
     features = finding_features(*map(F.col, ("before", "candidate", "after", "path")))
     rows = findings.select(F.col("is_secret").cast("double").alias("label"), features.alias("f")).select("label", "f.*")
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).cache()
     model = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(table)
+    table.unpersist()
     roots = [tree.rootNode() for tree in model._java_obj.trees()]
     return lambda features: sum(tree_expression(root, features) for root in roots) / float(len(roots))
 
