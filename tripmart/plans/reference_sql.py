@@ -36,7 +36,14 @@ TRIP_KEY = _key(
     "start_station_id",
     "end_station_id",
 )
-LOCATION_KEY = _key("CAST(latitude AS VARCHAR)", "CAST(longitude AS VARCHAR)")
+
+
+def _location_key(latitude: str, longitude: str) -> str:
+    key = _key(f"CAST({latitude} AS VARCHAR)", f"CAST({longitude} AS VARCHAR)")
+    return f"CASE WHEN {latitude} IS NOT NULL AND {longitude} IS NOT NULL THEN {key} END"
+
+
+LOCATION_KEY = _location_key("latitude", "longitude")
 
 
 def _label(end: str, kind: str) -> str:
@@ -110,36 +117,23 @@ dim_location{s} AS (
   SELECT DISTINCT {keep}{location_key} AS location_id, latitude, longitude FROM coordinates{s}
 ),
 fct_trips{s} AS (
-  SELECT {akeep}a.trip_id, a.ride_id, l1.location_id AS start_location_id, l2.location_id AS end_location_id,
-         s1.station_id AS start_station_id, s2.station_id AS end_station_id, a.rideable_type,
-         a.started_at, a.ended_at,
-         (epoch_us(a.ended_at) - epoch_us(a.started_at)) // 60000000 AS trip_duration_minutes,
-         {distance} AS trip_distance_meters,
-         a.pickup_type, a.dropoff_type, a.member_casual
-  FROM intermediate{s} a
-  LEFT JOIN dim_stations{s} s1 ON a.start_station_id = s1.station_id {join_part1}
-  LEFT JOIN dim_stations{s} s2 ON a.end_station_id = s2.station_id {join_part2}
-  LEFT JOIN dim_location{s} l1 ON a.start_station_latitude = l1.latitude
-        AND a.start_station_longitude = l1.longitude {join_part3}
-  LEFT JOIN dim_location{s} l2 ON a.end_station_latitude = l2.latitude
-        AND a.end_station_longitude = l2.longitude {join_part4}
+  SELECT {keep}trip_id, ride_id, {start_key} AS start_location_id, {end_key} AS end_location_id,
+         start_station_id, end_station_id, rideable_type, started_at, ended_at,
+         (epoch_us(ended_at) - epoch_us(started_at)) // 60000000 AS trip_duration_minutes,
+         {distance} AS trip_distance_meters, pickup_type, dropoff_type, member_casual
+  FROM intermediate{s}
 )"""
 
 
 def model_ctes(raw: str = "trip_rows", suffix: str = "", by: str | None = None) -> str:
     """The model layers as CTEs over ``raw``; with ``by`` every layer is computed per value of ``by``."""
     keep = f"{by}, " if by else ""
-    akeep = f"a.{by}, " if by else ""
     part = f"{by}, " if by else ""
 
-    def jp(alias: str) -> str:
-        return f"AND a.{by} = {alias}.{by}" if by else ""
-
     return _MODEL_CTES.format(
         s=suffix,
         raw=raw,
         keep=keep,
-        akeep=akeep,
         part=part,
         ssid=_trim("start_station_id"),
         ssname=_trim("start_station_name"),
@@ -155,11 +149,9 @@ def model_ctes(raw: str = "trip_rows", suffix: str = "", by: str | None = None)
         trim_sname=_trim("start_station_name"),
         trim_ename=_trim("end_station_name"),
         location_key=LOCATION_KEY,
-        distance=_haversine("l1.latitude", "l1.longitude", "l2.latitude", "l2.longitude"),
-        join_part1=jp("s1"),
-        join_part2=jp("s2"),
-        join_part3=jp("l1"),
-        join_part4=jp("l2"),
+        start_key=_location_key("start_station_latitude", "start_station_longitude"),
+        end_key=_location_key("end_station_latitude", "end_station_longitude"),
+        distance=_haversine("start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"),
     )
 
 
@@ -598,3 +590,38 @@ SELECT CAST(dayofweek(started_at) + 1 AS INTEGER) AS weekday, CAST(hour(started_
        member_casual, count(*) AS trip_count,
        round(avg(trip_duration_minutes), {DECIMALS}) AS avg_trip_duration_minutes
 FROM fct_trips GROUP BY ALL"""
+
+
+STATION_PAIR_FLOWS_SQL = MODELS + """
+, pairs AS (
+  SELECT start_station_id, end_station_id, count(*) AS trip_count, median(trip_duration_minutes) AS median_duration_minutes
+  FROM fct_trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.start_station_id, p.end_station_id, p.trip_count, coalesce(b.trip_count, 0) AS return_count, p.median_duration_minutes
+FROM pairs p LEFT JOIN pairs b ON b.start_station_id = p.end_station_id AND b.end_station_id = p.start_station_id"""
+
+PEAK_BIKES_IN_USE_SQL = MODELS + """
+, trips AS (SELECT rideable_type, started_at, ended_at FROM fct_trips WHERE ended_at > started_at),
+changes AS (
+  SELECT rideable_type, started_at AS moment, 1 AS change FROM trips
+  UNION ALL SELECT rideable_type, ended_at, -1 FROM trips
+  UNION ALL SELECT DISTINCT rideable_type, date_trunc('day', started_at), 0 FROM trips
+),
+balances AS (SELECT rideable_type, moment, sum(change) OVER (PARTITION BY rideable_type ORDER BY moment) AS under_way FROM changes)
+SELECT CAST(moment AS DATE) AS day, rideable_type, CAST(max(under_way) AS BIGINT) AS peak_trips,
+       arg_min(moment, (-under_way, moment)) AS peak_at
+FROM balances b
+WHERE EXISTS (SELECT 1 FROM trips t WHERE t.rideable_type IS NOT DISTINCT FROM b.rideable_type AND CAST(t.started_at AS DATE) = CAST(b.moment AS DATE))
+GROUP BY CAST(moment AS DATE), rideable_type"""
+
+STATION_OVERNIGHT_STOCK_SQL = MODELS + """
+, changes AS (
+  SELECT start_station_id AS station_id, started_at AS moment, -1 AS change FROM fct_trips
+  UNION ALL SELECT end_station_id, ended_at, 1 FROM fct_trips
+),
+balances AS (
+  SELECT station_id, CAST(moment AS DATE) AS day, sum(change) OVER (PARTITION BY station_id, CAST(moment AS DATE) ORDER BY moment) AS balance
+  FROM changes WHERE station_id IS NOT NULL AND moment IS NOT NULL
+)
+SELECT station_id, day, CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed, CAST(greatest(max(balance), 0) AS BIGINT) AS docks_needed
+FROM balances GROUP BY station_id, day"""
