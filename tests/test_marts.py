@@ -2,15 +2,19 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tripmart.operators.marts import (
     filter_incremental,
+    from_micros,
     merge_upsert,
     month_range,
     partition_profile,
+    read_dimension,
     read_stored,
     scan_time_range,
+    touched_groups,
     upsert_fact,
     write_dimension,
     write_partitioned,
@@ -53,6 +57,40 @@ def test_dimension_upsert_over_its_own_folder(spark, tmp_path):
     assert rows(spark.read.parquet(path), "k", "v") == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_dimension_write_stopped_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "dim")
+    write_dimension(spark, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"])
+    parquet = DataFrameWriter.parquet
+
+    def stop(writer, target, *args, **kwargs):
+        # What an overwrite does first: the old rows go.  Then the machine stops.
+        if target == path:
+            parquet(writer, target, *args, **kwargs)
+            for file in (tmp_path / "dim").iterdir():
+                file.unlink()
+            raise RuntimeError("stopped")
+        return parquet(writer, target, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError):
+        write_dimension(spark, spark.createDataFrame([("b", 3)], "k string, v int"), path, ["k"])
+    monkeypatch.undo()
+    assert rows(read_dimension(spark, path), "k", "v") == [("a", 1), ("b", 3)]
+    write_dimension(spark, spark.createDataFrame([("c", 4)], "k string, v int"), path, ["k"])
+    assert rows(read_dimension(spark, path), "k", "v") == rows(spark.read.parquet(path), "k", "v") == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_only_groups_with_new_rows_are_computed_again(spark):
+    # Ride i starts at second i; the last ten rides and ride 5 have a row at or after the mark.
+    data = [(str(i % 7000), None, "s", i) for i in range(7000)] + [("5", None, "s", 9000), ("5", "s", "s", 1)]
+    staged = spark.createDataFrame(data, "ride_id string, start_station_id string, end_station_id string, s long")
+    staged = staged.select("*", F.timestamp_seconds("s").alias("started_at"))
+    kept = {(r.ride_id, r.start_station_id, r.s) for r in touched_groups(staged, from_micros(6990 * 10**6)).collect()}
+    assert kept >= {(str(i), None, i) for i in range(6990, 7000)} | {("5", None, 5), ("5", None, 9000)}
+    assert len(kept) < 1500
+    assert touched_groups(staged, from_micros(10**12)).count() == 0
+
+
 def fact_rows(spark, data):
     schema = "trip_id string, started_at timestamp, member_casual string, rideable_type string, v int"
     return spark.createDataFrame(data, schema)

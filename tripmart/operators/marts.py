@@ -8,17 +8,20 @@ Layout of a warehouse folder::
                                          trip fact, one partition per start month,
                                          rows sorted by rider category and bike type
 
-Merges never delete.  A dimension is merged in full, materialised in the
-shared checkpoint folder and then written back over its folder.  The fact is
+Merges never delete.  A dimension is merged in full, stored as a copy beside
+its folder and then written over the folder; if that is stopped midway, the
+next run goes on from the copy.  The fact is
 merged month by month: only the start months present in the new rows are
 read, merged and replaced, with dynamic partition overwrite, so earlier months
 are never rewritten.  One writer at a time is assumed; after a crash during a
-commit, rebuild from raw with ``full=True``.
+commit of the fact, rebuild from raw with ``full=True``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -27,9 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import month_key
-from tripmart.operators.models import dim_location, dim_stations, fct_trips, intermediate_trips, stage_trips
+from tripmart.operators.models import canonical_station_name, distinct_endpoints, fct_trips, intermediate_trips, location_key, stage_trips
 from tripmart.operators.profiling import with_share
-from tripmart.schemas import FACT_COLUMNS
+from tripmart.schemas import FACT_COLUMNS, TRIP_GROUP_KEY
 from tripmart.session import cut_lineage
 
 PARTITION_COLUMN = "started_month"
@@ -39,6 +42,9 @@ EPOCH_MARK = "1900-01-01 00:00:00"
 DATA_FILES = "*.parquet"
 # Spark's condition for a folder that does not exist; any other error must not pass for "no table yet".
 NO_PATH = "PATH_NOT_FOUND"
+# Size of the filter for trip groups with new rows: bits for each new row, and at most this many (128 MB).
+FILTER_BITS_PER_ROW, MOST_FILTER_BITS = 16, 1 << 30
+DIMENSION_WRITE = "started_at long, finished boolean, copy string"
 
 
 def to_micros(time: dt.datetime) -> int:
@@ -102,17 +108,32 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -
     return merged.select(*order)
 
 
+def read_dimension(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dimension at ``path``, or None; after a write that stopped midway, the copy it was made from."""
+    writes = read_stored(spark, f"{path}_writes")
+    last = writes and writes.agg(F.max(F.struct("started_at", "finished", "copy")).alias("last")).first().last
+    return spark.read.parquet(last.copy) if last and not last.finished else read_stored(spark, path)
+
+
 def write_dimension(spark: SparkSession, source: DataFrame, path: str, keys: list[str], full: bool = False) -> None:
     """Upsert a dimension by ``keys`` into the table at ``path`` (replace it when ``full``).
 
-    The merged table is materialised in the checkpoint folder first, so the
-    key check runs on stored rows and the write may replace the folder it was
-    read from.  A NULL or repeated key raises before the target is touched.
+    The merged table is stored as a copy beside ``path`` first.  The key check runs on the copy, and a NULL or
+    repeated key raises before the target is touched.  Overwriting deletes the old rows before the new ones are
+    there, so the copy is noted before and released after: a write that stops in between loses nothing.
     """
-    target = None if full else read_stored(spark, path)
-    merged = cut_lineage(merge_upsert(target, source, keys))
+    target = None if full else read_dimension(spark, path)
+    copy, started = f"{path}_copies/{uuid.uuid4().hex}", time.time_ns()
+    merge_upsert(target, source, keys).write.parquet(copy)
+    merged = spark.read.parquet(copy)
     validate_keys(merged, keys)
+
+    def note(finished: bool) -> None:
+        spark.createDataFrame([(started, finished, copy)], DIMENSION_WRITE).coalesce(1).write.mode("append").parquet(f"{path}_writes")
+
+    note(False)
     merged.write.mode("overwrite").parquet(path)
+    note(True)
 
 
 def with_started_month(fact: DataFrame) -> DataFrame:
@@ -238,6 +259,23 @@ def filter_incremental(source: DataFrame, mark: dt.datetime, col: str = "started
     return source.where(F.col(col) >= F.timestamp_micros(F.lit(to_micros(since))))
 
 
+def touched_groups(staged: DataFrame, mark: dt.datetime, lookback_days: int = 0) -> DataFrame:
+    """All staged rows of the trip groups that have a row at or after the mark, and few others.
+
+    Only such a group can give a trip that starts there.  The groups are marked in a Bloom filter of bounded size,
+    made of one bitmap for each 32,768 bits, which is broadcast.  So most of history is dropped where it is read,
+    before anything is shuffled; a false match costs work but changes no result.
+    """
+    new = filter_incremental(staged, mark, lookback_days=lookback_days)
+    bits = min(MOST_FILTER_BITS, 1 << (FILTER_BITS_PER_ROW * new.count()).bit_length())
+    place = F.pmod(F.xxhash64(*TRIP_GROUP_KEY), F.lit(bits))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = new.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bitmap"))
+    byte = F.conv(F.hex(F.expr("substring(_bitmap, cast(_position div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    placed = staged.withColumns({"_bucket": bucket, "_position": position}).join(F.broadcast(bitmaps), "_bucket")
+    return placed.where(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1).select(*staged.columns)
+
+
 def profile_fact_source(source: DataFrame) -> tuple[list[int], dt.datetime | None]:
     """Check new fact rows and return their start months and their latest start.
 
@@ -324,45 +362,43 @@ def refresh_marts(
 ) -> RefreshResult:
     """One monthly refresh of both dimensions and the fact from all raw rows loaded so far.
 
-    The dimensions are recomputed over all raw rows and upserted.  The fact is
-    recomputed too, but only rows starting at or after the stored high-water
-    mark (less ``lookback_days``) are upserted; the others are discarded, so a
-    trip delivered after a later-starting trip was stored is lost unless the
+    The dimensions are recomputed over all raw rows and upserted; only their distinct names and coordinates
+    are kept in between.  Of the fact, only rows starting at or after the stored high-water
+    mark (less ``lookback_days``) are upserted, and only trip groups that can give such rows are
+    computed; a trip delivered after a later-starting trip was stored is lost unless the
     look-back reaches it.  ``full`` rebuilds all three tables and discards what
     was stored.  ``fact_columns`` adds computed columns to the fact, appended to
-    the stored schema.  The deduplicated trips are persisted for the run,
-    because the three outputs read them.  ``with_counts`` also counts the fact
+    the stored schema.  ``with_counts`` also counts the fact
     rows written, skipped and stored, at the cost of extra passes.
     """
-    trips = intermediate_trips(stage_trips(raw)).persist()
+    fact_path = f"{warehouse}/fct_trips"
+    staged = stage_trips(raw)
+    trips = intermediate_trips(staged)
+    mark = None if full else stored_mark(spark, fact_path)
+    ends = cut_lineage(distinct_endpoints(trips))
+    stations = canonical_station_name(ends.where("station_id is not null"))
+    locations = ends.where("station_id is null").select(location_key().alias("location_id"), "latitude", "longitude")
+    write_dimension(spark, stations, f"{warehouse}/dim_stations", ["station_id"], full=full)
+    write_dimension(spark, locations, f"{warehouse}/dim_location", ["location_id"], full=full)
+    days = lookback_days or 0
+    candidates = trips if mark is None else intermediate_trips(touched_groups(staged, mark, days))
+    source = fct_trips(candidates).withColumns(dict(fact_columns or {}))
+    source = (source if mark is None else filter_incremental(source, mark, lookback_days=days)).persist()
     try:
-        stations_path, locations_path, fact_path = (
-            f"{warehouse}/dim_stations",
-            f"{warehouse}/dim_location",
-            f"{warehouse}/fct_trips",
-        )
-        write_dimension(spark, dim_stations(trips), stations_path, ["station_id"], full=full)
-        write_dimension(spark, dim_location(trips), locations_path, ["location_id"], full=full)
-        fact = fct_trips(trips)
-        for name, expr in (fact_columns or {}).items():
-            fact = fact.withColumn(name, expr)
-        mark = None if full else stored_mark(spark, fact_path)
         if mark is None:
-            source = fact
-            _, newest = profile_fact_source(fact)
-            write_partitioned(fact, fact_path)
+            _, newest = profile_fact_source(source)
+            write_partitioned(source, fact_path)
         else:
-            source = filter_incremental(fact, mark, lookback_days=lookback_days or 0)
             newest = upsert_fact(spark, source, fact_path)
         marks = [m for m in (mark, newest) if m is not None]
         write_mark(spark, fact_path, max(marks) if marks else None)
         if not with_counts:
             return RefreshResult(mark)
-        computed, written = fact.count(), source.count()
+        computed, written = trips.count(), source.count()
         after = spark.read.option("mergeSchema", "true").parquet(fact_path).count()
         return RefreshResult(mark, written, computed - written, after)
     finally:
-        trips.unpersist()
+        source.unpersist()
 
 
 def read_fact(spark: SparkSession, warehouse: str, extra_columns: list[str] | None = None) -> DataFrame:

@@ -194,6 +194,22 @@ def coordinate_endpoints(trips: DataFrame) -> DataFrame:
     return filter_complete(trips.select(F.inline(F.array(end("start"), end("end")))), ["latitude", "longitude"])
 
 
+def distinct_endpoints(trips: DataFrame) -> DataFrame:
+    """What both dimensions are made of, from one pass over the trips, each once.
+
+    Rows hold either ``station_id`` and ``station_name`` or, with no station id, ``latitude`` and ``longitude``.
+    """
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    parts = []
+    for end in ("start", "end"):
+        name = blank_to_null(f"{end}_station_name")
+        parts.append((F.col(f"{end}_station_id"), name, number, number))
+        parts.append((text, text, F.col(f"{end}_station_latitude"), F.col(f"{end}_station_longitude")))
+    columns = ("station_id", "station_name", "latitude", "longitude")
+    rows = trips.select(F.inline(F.array(*[F.struct(*[value.alias(c) for value, c in zip(part, columns)]) for part in parts])))
+    return rows.where("station_id is not null or (latitude is not null and longitude is not null)").distinct()
+
+
 def dim_location(trips: DataFrame) -> DataFrame:
     """The location dimension: one keyed row per exact coordinate pair seen at either end.
 
@@ -295,6 +311,7 @@ __all__ = [
     "dedup_trips",
     "dim_location",
     "dim_stations",
+    "distinct_endpoints",
     "enrich_trips",
     "fct_trips",
     "filter_complete",
