@@ -625,3 +625,17 @@ balances AS (
 )
 SELECT station_id, day, CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed, CAST(greatest(max(balance), 0) AS BIGINT) AS docks_needed
 FROM balances GROUP BY station_id, day"""
+
+
+NEW_MONTH_STATION_CHECK_SQL = (
+    MODELS
+    + ", earlier AS (SELECT * FROM trip_rows WHERE load_month <= 202508), "
+    + model_ctes("earlier", "_known")
+    + """,
+ends AS (
+  SELECT unnest(['start_station_id', 'end_station_id']) AS column_name, unnest([start_station_id, end_station_id]) AS value
+  FROM intermediate WHERE started_at >= TIMESTAMP '2025-09-01 00:00:00'
+)
+SELECT column_name, value, count(*) AS occurrences FROM ends
+WHERE value IS NOT NULL AND value NOT IN (SELECT station_id FROM dim_stations_known) GROUP BY ALL"""
+)
