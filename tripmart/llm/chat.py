@@ -52,14 +52,25 @@ def attachments(parts: Column) -> Column:
 
 
 def content(parts: Column) -> Column:
-    """The parts as one text, attachments as placeholders that count from 0 within the turn."""
+    """The parts as one text, attachments as placeholders that count from 0 within the turn.
 
-    def flat(part: Column, i: Column) -> Column:
-        number = F.size(F.filter(F.slice(parts, 1, i), is_attachment)).cast("string")
-        placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), number, F.lit("|>"))
-        return F.when(is_attachment(part), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+    Neighbouring texts are joined before they are escaped, so that no control string can form where two of them meet.
+    """
 
-    return F.array_join(F.transform(parts, flat), "")
+    def add(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), so_far["attached"].cast("string"), F.lit("|>"))
+        attached = F.struct(
+            F.concat(so_far["done"], escape(so_far["open"]), placeholder).alias("done"),
+            F.lit("").alias("open"),
+            (so_far["attached"] + 1).alias("attached"),
+        )
+        text = F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))
+        return F.when(is_attachment(part), attached).otherwise(
+            F.struct(so_far["done"].alias("done"), text.alias("open"), so_far["attached"].alias("attached"))
+        )
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"), F.lit(0).alias("attached"))
+    return F.aggregate(parts, nothing, add, lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

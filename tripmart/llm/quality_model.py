@@ -174,7 +174,7 @@ def train(values: np.ndarray, labels: np.ndarray) -> AdditiveModel:
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = SAMPLE_PER_CLASS) -> AdditiveModel:
     """Train on a bounded sample of the documents whose ``quality`` label is known and ``usable``."""
-    sample = labelled_sample(docs, labels, "quality", per_class, F.lit(True) if usable is None else usable)
+    sample = labelled_sample(docs, labels, "quality", per_class, F.lit(True) if usable is None else usable).orderBy("doc_id").toPandas()
     texts = sample["text"].tolist()
     rows = [features(texts[a:b]) for a, b in slices(texts)]
     return train(np.concatenate([np.zeros((0, len(FEATURES))), *rows]), sample["label"].to_numpy(float))

@@ -29,7 +29,8 @@ ASSIGNED = rf"(?<=[=:> \t\"'`])(?<=[=:]>?[ \t]{{0,8}}[\"'`]?)(?<={SECRET_NAME}[=
 QUOTED = "|".join(rf"(?<={q})(?:(?!\s[^\s\w]{{0,8}}{TOKEN}|\s[\w.\-]{{0,60}}{SECRET_NAME}[=:])(?:\\.|[^\\\n{q}]))++(?={q})" for q in "\"'`")
 # Other values end at a space, without closing punctuation, or where the next parameter begins.
 BARE = r"(?![\"'`=>])(?:(?![,;.)\]}\"'`]+(?!\S)|[;&][ \t]*[\w.\-]{1,60}=)\S)++"
-USER_PART = r"(?<=[\w.\-%+/]:)(?!//)[^\s/]+(?=@[\w\[])|(?<=://)[^\s/:@]+(?=@)"
+# A password in a URL may have up to 1,000 characters: a longer search from every colon would take time with the square of a text.
+USER_PART = r"(?<=[\w.\-%+/]:)(?!//)[^\s/]{1,1000}(?=@[\w\[])|(?<=://)[^\s/:@]{1,1000}(?=@)"
 # A URL is no value itself, but its parts can be.
 CANDIDATE = rf"{USER_PART}|{ASSIGNED}(?![A-Za-z][\w+.\-]{{0,20}}://)(?:{QUOTED}|{BARE})|(?<![A-Za-z0-9+/_\-]){TOKEN}"
 # Code points around a candidate that are read as its neighbours.

@@ -15,6 +15,8 @@ A null or empty text has no words and gets a score below the threshold.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -221,18 +223,28 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> TextNet
     return network
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, usable: Column) -> pd.DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, usable: Column) -> DataFrame:
     """Up to ``per_class`` texts of each class of a label, the same ones on every run."""
     known = labels.where(F.col(label).isin(0, 1) & usable).select("doc_id", F.col(label).alias("label"))
     order = F.xxhash64("doc_id")
     chosen = known.where("label = 0").orderBy(order).limit(per_class).union(known.where("label = 1").orderBy(order).limit(per_class))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "label").toPandas()
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = SAMPLE_PER_CLASS) -> TextNetwork:
-    """Train on a bounded sample of the documents whose ``toxic`` label is known and ``usable``."""
+    """Train on a bounded sample of the documents whose ``toxic`` label is known and ``usable``.
+
+    One task trains the network; only its weights, of a fixed size, come to the driver.
+    """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(batches).sort_values("doc_id")
+        network = train(sample["text"].tolist(), sample["label"].to_numpy(np.float32))
+        yield pd.DataFrame({"weights": [pickle.dumps(network)]})
+
     sample = labelled_sample(docs, labels, "toxic", per_class, F.lit(True) if usable is None else usable)
-    return train(sample["text"].tolist(), sample["label"].to_numpy(np.float32))
+    trained = sample.repartition(1).mapInPandas(learn, "weights binary").first()
+    return pickle.loads(trained.weights) if trained else train([], np.zeros(0))
 
 
 def score(text: Column, network: TextNetwork) -> Column:

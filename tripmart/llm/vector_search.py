@@ -69,8 +69,8 @@ class ImpactIndex:
         scores = np.zeros((count, len(queries)), np.float32)
         lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
         largest = self.longest * lengths.max(initial=0)
-        if largest >= 2**63:
-            raise OverflowError("vectors are too long for their scores to be 64-bit integers")
+        # Scores that may not fit 64 bits are worked out with integers of any size.
+        exact = np.int64 if largest < 2**63 else object
         columns = queries.T.astype(np.float32)
         possible = np.ones(scores.shape, bool)
         for (value, postings), unread in zip(self.levels if largest < LARGEST_PARTIAL else [], self.unread):
@@ -84,7 +84,7 @@ class ImpactIndex:
                     break
         for i, query in enumerate(queries):
             rows = np.flatnonzero(possible[:, i])
-            yield rows, self.vectors[rows].astype(np.int64) @ query.astype(np.int64)
+            yield rows, self.vectors[rows].astype(exact) @ query.astype(exact)
 
 
 # Levels after which the bound is worked out; before them it proves nothing yet.
@@ -95,7 +95,7 @@ def as_integers(vector: Column, scale: int = SCALE) -> Column:
     """``floor(scale * x)`` of each component, or null for a vector that takes no part."""
     x = F.transform(vector, lambda v: v.cast("double"))
     usable = vector.isNotNull() & F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
-    return F.when(usable, F.transform(x, lambda v: F.floor(v * scale).cast("int")))
+    return F.when(usable, F.transform(x, lambda v: F.floor(v * scale).cast("long")))
 
 
 def best_of_block(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame, best: int) -> pd.DataFrame:
@@ -106,10 +106,10 @@ def best_of_block(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame, best
         index = ImpactIndex(np.stack(vectors["v"]).astype(np.int64))
         for at in range(0, len(queries), TOGETHER):
             some = queries.iloc[at : at + TOGETHER]
-            results = index.search(np.stack(some["v"]).astype(np.int32), best + 1)
+            results = index.search(np.stack(some["v"]).astype(np.int64), best + 1)
             for query_id, (rows, scores) in zip(some["vec_id"], results):
                 other = ids[rows] != query_id
-                own, scores = ids[rows][other], scores[other]
+                own, scores = ids[rows][other], scores[other].astype(np.int64)  # an error if a score does not fit
                 top = np.lexsort((own, -scores))[:best]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": own[top], "score": scores[top]}))
     return pd.concat(found, ignore_index=True)
