@@ -27,6 +27,22 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     high = last - 1
     while high >= 0:
         start = group[order[high]]
+        if start == high:  # a group of one, the common case: at most one suffix moves
+            i = order[high]
+            j = i - 1
+            while group[j] >= start:
+                j = before[j]
+            before[i] = j
+            old = group[j]
+            if j and end[old] != old:
+                at, top = place[j], end[old]
+                other = order[top]
+                order[at], order[top] = other, j
+                place[other], place[j] = at, top
+                end[old], end[top] = top - 1, top
+                group[j] = top
+            high -= 1
+            continue
         follows: Counter[int] = Counter()
         for i in sorted(order[start : high + 1]):
             j = i - 1
