@@ -1,11 +1,13 @@
 """Texts made up to break an operator: control strings cut over parts, endless words, very large numbers."""
 
+import random
 import time
 
+import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.test_operators import documents
-from tripmart.llm import chat, secrets, vector_search
+from tripmart.llm import byte_pairs, chat, secrets, vector_search
 
 
 def test_control_strings_cut_over_text_parts_stay_text(spark):
@@ -37,3 +39,18 @@ def test_any_finite_vector_takes_part(spark):
     whole = lambda v: [int(64 * x) for x in v]
     score = lambda v: sum(a * b for a, b in zip(whole(rows[0][1]), whole(v)))
     assert [tuple(r) for r in found] == [(0, 1, 2, score(rows[2][1])), (0, 2, 1, score(rows[1][1]))]
+
+
+def test_endless_words_are_encoded_as_the_tokenizer_library_does(spark):
+    chance = random.Random(6)
+    letters = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    chinese = "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(10_000))
+    signs = "".join(chance.choices("\\EQ*-=_.#", k=20_000))
+    few = ["".join(chance.choices("aeinst"[: chance.randint(1, 6)], k=chance.randint(90, 250))) for _ in range(50)]
+    texts = [letters, chinese, signs, ":" * 100_000, "a" * 100_001, *few]
+    ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    started = time.monotonic()
+    rows = byte_pairs.encode(documents(spark, texts), ranks, ids="tokens", common_words=5).collect()
+    assert all(r.tokens == library.encode_ordinary(texts[r.doc_id]) for r in rows) and len(rows) == len(texts)
+    assert time.monotonic() - started < 120

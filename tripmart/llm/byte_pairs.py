@@ -12,7 +12,8 @@ corpus are repeats.  The ``COMMON_WORDS`` most frequent ones are folded once and
 such table; a word outside it is folded where it stands.  That table only saves work: the ids do
 not depend on what it holds.
 
-A null text counts as empty: it has no tokens and decodes to no bytes.
+A null text counts as empty: it has no tokens and decodes to no bytes.  A text without any space may be one very long
+word; such words are folded in another way, which gives the same ids in seconds for 100,000 letters.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Words folded once for the whole corpus; at some 60 bytes each, the table stays near 24 MB.
 COMMON_WORDS = 400_000
+# Bytes from which on a word's pairs are listed instead of looked up anew at each join; the ids are the same.
+LONG_WORD = 100
 # Code points that no character may have.
 SURROGATES = (0xD800, 0xE000)
 # The seed of Spark's hash function, and its bits that are used.
@@ -131,6 +134,47 @@ def fold_word(word: Column, table: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), single, join_lowest)
 
 
+def fold_long_word(word: Column, table: Column) -> Column:
+    """What ``fold_word`` gives, for words of any length: only pairs that a join has changed are looked up.
+
+    The fold keeps the list of pairs that are tokens, each behind its token's character, so that the smallest
+    entry is the next to join.  A pair that a join has destroyed stays listed and joins nothing.
+    """
+    data = word.cast("binary")
+    digits = F.regexp_extract_all(F.hex(data), F.lit(".."), F.lit(0))
+    single = F.array_join(F.transform(digits, lambda d: table["bytes"][F.conv(d, 16, 10).cast("int")]), "")
+
+    def tokens_among(pairs: Column) -> Column:
+        listed = F.transform(F.array_distinct(pairs), lambda pair: F.concat(find(table["pairs"], pair), pair))
+        return F.filter(listed, lambda entry: entry.isNotNull())
+
+    def state(text: Column, pairs: Column) -> Column:
+        return F.struct(text.alias("text"), pairs.alias("pairs"))
+
+    def join_next(held: Column, _: Column) -> Column:
+        def join(entry: Column) -> Column:
+            token, pair = F.substring(entry, 1, 1), F.substring(entry, 2, 2)
+            others = F.array_remove(held["pairs"], entry)
+
+            def renewed(text: Column) -> Column:
+                beside = F.concat(F.lit(r"(?s)(?=(.\Q"), token, F.lit(r"\E|\Q"), token, F.lit(r"\E.))"))
+                return state(text, F.array_union(others, tokens_among(F.regexp_extract_all(text, beside, F.lit(1)))))
+
+            return F.when(F.instr(held["text"], pair) == 0, state(held["text"], others)).otherwise(
+                let(F.replace(held["text"], pair, token), renewed)
+            )
+
+        return F.when(F.size(held["pairs"]) == 0, held).otherwise(let(F.array_min(held["pairs"]), join))
+
+    # A join takes one character away and lists two pairs at most, so three times the bytes are steps enough.
+    start = let(single, lambda text: state(text, tokens_among(F.regexp_extract_all(text, F.lit("(?s)(?=(..))"), F.lit(1)))))
+    return F.aggregate(F.sequence(F.lit(1), 3 * F.octet_length(data)), start, join_next, lambda held: held["text"])
+
+
+def fold_any_word(word: Column, table: Column) -> Column:
+    return F.when(F.octet_length(word) < LONG_WORD, fold_word(word, table)).otherwise(fold_long_word(word, table))
+
+
 def common_words_table(docs: DataFrame, table: DataFrame, text: str, most: int) -> DataFrame:
     """One row with the token characters of the ``most`` frequent words of all the texts.
 
@@ -145,7 +189,7 @@ def common_words_table(docs: DataFrame, table: DataFrame, text: str, most: int)
         .select("word")
         .repartition("word")
         .withColumn("table", table.select(F.struct("*")).scalar())
-        .select("word", let(F.col("table"), lambda t: fold_word(F.col("word"), t)).alias("tokens"))
+        .select("word", let(F.col("table"), lambda t: fold_any_word(F.col("word"), t)).alias("tokens"))
     )
     maps = max(1, most // 2)
     number = (F.xxhash64("word").bitwiseAND(LOW_BITS) % maps).alias("map")
@@ -170,7 +214,7 @@ def encode(
 
     def tokens(table: Column) -> Column:
         token_text = lambda word: F.coalesce(
-            find(table["common"], word), find(table["words"], word), fold_word(word, table)
+            find(table["common"], word), find(table["words"], word), fold_any_word(word, table)
         )
         return F.array_join(F.transform(words_of(F.col(f"row.{text}")), token_text), "")
 
