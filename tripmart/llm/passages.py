@@ -196,7 +196,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     contents = pieces.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start", "strings", "shift")).alias("place")
     )
-    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    # Where every piece recurs as a whole, nothing is left to compare.
+    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.min("times").alias("fewest"))
+    varied = varied.where("different > 1 and fewest = 1").select("anchor", "different")
     unsure = contents.join(varied, "anchor").select("anchor", "content", "different", "place.*")
     wanted = unsure.groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "content", "different", "start", "strings", "shift")).alias("pieces")

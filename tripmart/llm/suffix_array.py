@@ -16,13 +16,19 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     """Starts of all suffixes of ``text`` in their lexical order; an end sorts before any symbol."""
     symbols = [-1, *text, -2]  # positions count from 1, so that 0 can mean "none before"
     last = len(symbols) - 1
-    order = sorted(range(1, last + 1), key=symbols.__getitem__)
     # A group is an interval of `order` and is named by where the interval starts.
-    group, place, end = [-1] * (last + 1), [0] * (last + 1), {}
-    for at, i in enumerate(order):
-        group[i] = group[order[at - 1]] if at and symbols[order[at - 1]] == symbols[i] else at
-        place[i] = at
-        end[group[i]] = at
+    sizes = Counter(symbols[1:])
+    interval, end, filled = {}, [0] * last, 0
+    for symbol in sorted(sizes):
+        interval[symbol] = filled
+        filled += sizes[symbol]
+        end[interval[symbol]] = filled - 1
+    group = [-1, *map(interval.__getitem__, symbols[1:])]
+    order, place, free = [0] * last, [0] * (last + 1), list(range(last))
+    for i in range(1, last + 1):
+        at = place[i] = free[group[i]]
+        order[at] = i
+        free[group[i]] = at + 1
     before = [0] * (last + 1)
     high = last - 1
     while high >= 0:
@@ -43,15 +49,15 @@ def suffix_array(text: Sequence[int]) -> list[int]:
                 group[j] = top
             high -= 1
             continue
-        follows: Counter[int] = Counter()
+        follows: dict[int, int] = {}
         for i in sorted(order[start : high + 1]):
             j = i - 1
             while group[j] >= start:
                 j = before[j]
             before[i] = j
             if j:
-                follows[j] += 1
-        moves = defaultdict(list)
+                follows[j] = follows.get(j, 0) + 1
+        moves: dict[tuple[int, int], list[int]] = defaultdict(list)
         for j, times in follows.items():
             moves[-times, group[j]].append(j)
         for (_, old), members in sorted(moves.items()):
@@ -67,13 +73,15 @@ def suffix_array(text: Sequence[int]) -> list[int]:
                     group[j] = new
         high = start - 1
     free = list(range(last))  # by group: where its next suffix goes
-    result, placed = [0] * last, [False] * (last + 1)
-    result[0], placed[last] = last, True
-    for at in range(last):
-        j = result[at] - 1
-        while j > 0 and not placed[j]:
-            result[free[group[j]]] = j
-            free[group[j]] += 1
-            placed[j] = True
-            j = before[j]
+    result = [0] * last
+    result[0] = last
+    before[last] = -1  # marks what is placed
+    for i in result:  # which fills up on the way
+        j = i - 1
+        while j > 0 and (lower := before[j]) >= 0:
+            to = group[j]
+            result[free[to]] = j
+            free[to] += 1
+            before[j] = -1
+            j = lower
     return [i - 1 for i in result[1:]]
