@@ -14,7 +14,9 @@ the left, the others one to the right.  Each piece is cut in two for that, and w
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ ANCHOR = 100
 ARRAY_BYTES = 1 << 16
 # Different pieces of one anchor that a suffix array may hold; an anchor with more is lengthened.
 MOST_PIECES = 500
+# Ranges of places for the anchor in a string; pieces must agree around it for one of them to be compared.
+RANGES = 10
 PIECES = "doc_id long, start int, strings int, shift int, anchor long, content long"
 RUNS = "array<struct<first:int,last:int>>"
 REPEATS = f"anchor long, content long, runs {RUNS}"
@@ -75,11 +79,38 @@ def find_pieces(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
 
 
+def narrowed(pieces: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int] | None]:
+    """The first and last string of each piece that can also be in another one; both as ``repeated_strings`` takes them.
+
+    Equal strings have the anchor at the same place.  All strings that have it in one range of places hold some bytes
+    before and behind it, and pieces that repeat a string there agree on these.
+    """
+    around = []
+    for anchor, before, wide, piece in pieces:
+        least, behind, step = before - len(piece) + length, before + length - wide + 1, -(-wide // RANGES)
+        around.append(
+            [
+                (anchor, low, piece[before - low : before], piece[behind : behind + max(wide - low - step, 0)])
+                for low in range(0, wide, step)
+                if low <= before and low + step > least
+            ]
+        )
+    times = Counter(chain.from_iterable(around))
+    spans: list[tuple[int, int] | None] = []
+    for (_, before, wide, piece), own in zip(pieces, around):
+        lows = [a[1] for a in own if times[a] > 1]
+        first = lambda: max(0, before - lows[-1] - -(-wide // RANGES) + 1)
+        spans.append((first(), min(before - lows[0], len(piece) - length)) if lows else None)
+    return spans
+
+
 def repeated_strings(pieces: list[tuple[int, int, int, bytes]], length: int) -> list[list[dict[str, int]]]:
     """For each different piece, the runs of its strings that start elsewhere too, found in one suffix array.
 
     A piece comes as its anchor, the bytes before that, the symbols of one of its strings, and its text.
     """
+    if not pieces:
+        return []
     text: list[int] = []
     ends = [0]
     symbols: dict[int, int] = {}
@@ -116,8 +147,10 @@ def by_suffix_array(pieces: DataFrame, length: int) -> DataFrame:
         held: list[tuple[int, int, int, int, bytes]] = []
 
         def result() -> pd.DataFrame:
-            found = repeated_strings([(k, *piece) for k, _, *piece in held], length)
-            rows = [(k, c, r) for (k, c, *_), r in zip(held, found) if r]
+            spans = narrowed([(k, *piece) for k, _, *piece in held], length)
+            likely = [(*row, *span) for row, span in zip(held, spans) if span]
+            found = repeated_strings([(k, before - a, wide, piece[a : b + length]) for k, _, before, wide, piece, a, b in likely], length)
+            rows = [(k, c, [{"first": r["first"] + a, "last": r["last"] + a} for r in own]) for (k, c, *_, a, _), own in zip(likely, found) if own]
             return pd.DataFrame(rows, columns=["anchor", "content", "runs"])
 
         size = 0
