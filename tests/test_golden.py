@@ -43,6 +43,14 @@ def test_full_build_facts(spark, both):
     assert got == EXPECTED_FACTS
 
 
+def test_only_repeated_trips_are_marked_for_comparison(spark):
+    # Ride i has one row, rides below ten have another from the same unnamed station.
+    rides = spark.range(5000).union(spark.range(10)).select(F.col("id").cast("string").alias("ride_id"), F.lit(None).cast("string").alias("station"))
+    marked = m.with_repeats_marked(rides, ["ride_id", "station"], "repeated").where("repeated").groupBy("ride_id").count().collect()
+    found = {r.ride_id: r["count"] for r in marked}
+    assert {str(i): 2 for i in range(10)}.items() <= found.items() and len(found) < 100
+
+
 def test_fact_with_explicit_dimensions_equals_in_place_keys(spark, both):
     trips = m.intermediate_trips(m.stage_trips(both))
     derived = m.fct_trips(trips)
