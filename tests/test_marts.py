@@ -57,6 +57,15 @@ def test_dimension_upsert_over_its_own_folder(spark, tmp_path):
     assert rows(spark.read.parquet(path), "k", "v") == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_new_dimension_rows_are_added_without_rewriting_the_stored_ones(spark, tmp_path):
+    path = str(tmp_path / "dim")
+    write_dimension(spark, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"])
+    files = {f.name for f in (tmp_path / "dim").glob("*.parquet")}
+    write_dimension(spark, spark.createDataFrame([("b", 2), ("c", None)], "k string, v int"), path, ["k"])
+    assert files < {f.name for f in (tmp_path / "dim").glob("*.parquet")}
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1), ("b", 2), ("c", None)]
+
+
 def test_dimension_write_stopped_midway_loses_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "dim")
     write_dimension(spark, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"])
@@ -115,6 +124,17 @@ def test_fact_upsert_rewrites_only_touched_months_and_grows_schema(spark, tmp_pa
     assert sorted(p.name for p in (tmp_path / "fact" / "started_month=202504").glob("*.parquet")) == april_files
 
 
+def test_new_trips_are_added_to_a_month_without_rewriting_it(spark, tmp_path):
+    path, month = str(tmp_path / "fact"), tmp_path / "fact" / "started_month=202504"
+    first, second = dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 2)
+    upsert_fact(spark, fact_rows(spark, [("a", first, "member", "classic_bike", 1), ("b", second, None, "classic_bike", 2)]), path)
+    files = {f.name for f in month.glob("*.parquet")}
+    upsert_fact(spark, fact_rows(spark, [("b", second, None, "classic_bike", 2), ("c", second, "casual", "classic_bike", 3)]), path)
+    assert files < {f.name for f in month.glob("*.parquet")}
+    upsert_fact(spark, fact_rows(spark, [("a", first, "member", "classic_bike", None)]), path)
+    assert sorted(map(tuple, spark.read.parquet(path).select("trip_id", "v").collect())) == [("a", None), ("b", 2), ("c", 3)]
+
+
 def test_partitioned_files_are_sorted_by_cluster_columns(spark, tmp_path):
     path = str(tmp_path / "fact")
     t = dt.datetime(2025, 4, 1)
