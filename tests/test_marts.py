@@ -12,7 +12,9 @@ from tripmart.operators.marts import (
     month_range,
     partition_profile,
     read_dimension,
+    read_fact,
     read_stored,
+    refresh_marts,
     scan_time_range,
     touched_groups,
     upsert_fact,
@@ -135,6 +137,15 @@ def test_new_trips_are_added_to_a_month_without_rewriting_it(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).select("trip_id", "v").collect())) == [("a", None), ("b", 2), ("c", 3)]
 
 
+def test_a_refresh_looks_for_repeated_trips_once(spark, tmp_path, monkeypatch):
+    def again(*args):
+        raise AssertionError("repeats were looked for again")
+
+    monkeypatch.setattr("tripmart.operators.models.repeat_filter", again)
+    refresh_marts(spark, raw(spark, ["a", "a", "b"], 202504), str(tmp_path))
+    assert rows(read_fact(spark, str(tmp_path)), "ride_id") == [("a",), ("b",)]
+
+
 def test_partitioned_files_are_sorted_by_cluster_columns(spark, tmp_path):
     path = str(tmp_path / "fact")
     t = dt.datetime(2025, 4, 1)
