@@ -137,6 +137,16 @@ def test_new_trips_are_added_to_a_month_without_rewriting_it(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).select("trip_id", "v").collect())) == [("a", None), ("b", 2), ("c", 3)]
 
 
+def test_a_new_column_does_not_rewrite_a_month_that_only_gets_new_trips(spark, tmp_path):
+    path, month = str(tmp_path / "fact"), tmp_path / "fact" / "started_month=202504"
+    upsert_fact(spark, fact_rows(spark, [("a", dt.datetime(2025, 4, 1), "member", "classic_bike", 1)]), path)
+    files = {f.name for f in month.glob("*.parquet")}
+    new = fact_rows(spark, [("b", dt.datetime(2025, 4, 2), "casual", "classic_bike", 2)]).withColumn("extra", F.lit(7))
+    upsert_fact(spark, new, path)
+    assert files < {f.name for f in month.glob("*.parquet")}
+    assert rows(read_stored(spark, path, merge_schema=True), "trip_id", "extra") == [("a", None), ("b", 7)]
+
+
 def test_a_refresh_looks_for_repeated_trips_once(spark, tmp_path, monkeypatch):
     def again(*args):
         raise AssertionError("repeats were looked for again")
