@@ -17,6 +17,7 @@ from tripmart.operators.marts import (
     refresh_marts,
     scan_time_range,
     touched_groups,
+    unstored_rows,
     upsert_fact,
     write_dimension,
     write_partitioned,
@@ -156,6 +157,28 @@ def test_a_refresh_looks_for_repeated_trips_once(spark, tmp_path, monkeypatch):
     assert rows(read_fact(spark, str(tmp_path)), "ride_id") == [("a",), ("b",)]
 
 
+def test_a_refresh_spreads_the_trips_of_one_month_over_several_tasks(spark, tmp_path):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16k")
+    try:
+        refresh_marts(spark, raw(spark, [f"{i * 7919:016d}" for i in range(20_000)], 202504).repartition(8), str(tmp_path))
+    finally:
+        spark.conf.set(name, before)
+    assert len(list((tmp_path / "fct_trips").glob("*/*.parquet"))) > 1
+    assert read_fact(spark, str(tmp_path)).count() == 20_000
+
+
+def test_only_rows_that_are_stored_already_are_shuffled_to_be_compared(spark, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.marts.MOST_BROADCAST_ROWS", -1)
+    source = spark.range(300, numPartitions=3).select(F.col("id").cast("string").alias("k"), F.spark_partition_id().alias("v"))
+    stored = spark.createDataFrame([("0", 0), ("1", 9), ("x", 1)], source.schema)
+    found = unstored_rows(stored, source, ["k"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.k for r in found} == {str(i) for i in range(1, 300)}
+    assert [r.k for r in found if r._replaces] == ["1"]
+    assert sum(r.task != r.v for r in found) < 10
+
+
 def test_partitioned_files_are_sorted_by_cluster_columns(spark, tmp_path):
     path = str(tmp_path / "fact")
     t = dt.datetime(2025, 4, 1)
