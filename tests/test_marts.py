@@ -138,6 +138,20 @@ def test_new_trips_are_added_to_a_month_without_rewriting_it(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).select("trip_id", "v").collect())) == [("a", None), ("b", 2), ("c", 3)]
 
 
+def test_a_changed_trip_is_the_only_one_compared_with_its_stored_month(spark, tmp_path, monkeypatch):
+    path, day, compared = str(tmp_path / "fact"), dt.datetime(2025, 4, 1), []
+    upsert_fact(spark, fact_rows(spark, [(k, day, "member", "classic_bike", 1) for k in "ab"]), path)
+
+    def noted(target, source, keys):
+        compared.extend(rows(source, *keys))
+        return merge_upsert(target, source, keys)
+
+    monkeypatch.setattr("tripmart.operators.marts.merge_upsert", noted)
+    upsert_fact(spark, fact_rows(spark, [(k, day, "member", "classic_bike", 2) for k in "acde"]), path)
+    assert compared == [("a",)]
+    assert rows(read_stored(spark, path), "trip_id", "v") == [("a", 2), ("b", 1), ("c", 2), ("d", 2), ("e", 2)]
+
+
 def test_a_new_column_does_not_rewrite_a_month_that_only_gets_new_trips(spark, tmp_path):
     path, month = str(tmp_path / "fact"), tmp_path / "fact" / "started_month=202504"
     upsert_fact(spark, fact_rows(spark, [("a", dt.datetime(2025, 4, 1), "member", "classic_bike", 1)]), path)
