@@ -103,6 +103,19 @@ def test_repair_rewrites_only_months_that_differ(spark, tmp_path):
     assert repair_fact(spark, none, str(path)) == []
 
 
+def test_repair_builds_the_facts_of_the_trips_it_is_given(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    trips = spark.createDataFrame([("a", dt.datetime(2025, 4, 1)), ("b", dt.datetime(2025, 5, 1)), ("n", None)], "trip_id string, started_at timestamp")
+
+    def build(rows):
+        return rows.select(F.upper("trip_id").alias("trip_id"), "started_at", F.lit("member").alias("member_casual"), F.lit("classic_bike").alias("rideable_type"))
+
+    write_partitioned(build(trips.where("trip_id = 'a'")), path)
+    assert sorted(repair_fact(spark, trips, path, build), key=str) == [202505, None]
+    assert_same_rows(spark.read.parquet(path).drop("started_month").select(build(trips).columns).collect(), build(trips).collect())
+    assert repair_fact(spark, trips, path, build) == []
+
+
 def test_repair_notices_repeated_rows_and_swapped_nulls(spark, tmp_path):
     schema = "trip_id string, member_casual string, rideable_type string, started_at timestamp"
     when = dt.datetime(2025, 4, 1)

@@ -9,6 +9,7 @@ month leaves the tasks.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,20 @@ def differing_months(expected: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def repair_fact(spark: SparkSession, expected: DataFrame, path: str) -> list[int]:
-    """Make the stored fact at ``path`` equal ``expected`` by rewriting only the start months that differ; return those.
+def repair_fact(
+    spark: SparkSession, trips: DataFrame, path: str, build: Callable[[DataFrame], DataFrame] = lambda trips: trips
+) -> list[int]:
+    """Make the stored fact at ``path`` equal the rows that ``build`` makes of ``trips``, one of each; return the months rewritten.
+
+    Only the start months that differ are rewritten.  Their trips are brought together by month before ``build`` adds
+    keys, which are longer than all they are made of.
 
     The months are logged, and the other months' files are not touched.  A month that should hold no rows is left
-    with an empty file.  ``expected`` is computed twice, once for the digests and once, for the differing
+    with an empty file.  The trips are computed twice, once for the digests and once, for the differing
     months, to write them; storing it in between would cost as much as the full rebuild that is to be avoided.
     Stopped midway, the repair can simply run again: months that were written no longer differ.
     """
-    stored = read_stored(spark, path, merge_schema=True)
+    expected, stored = build(trips), read_stored(spark, path, merge_schema=True)
     if stored is None:
         raise ValueError(f"no fact is stored at {path}")
     months = differing_months(expected, stored.select(*expected.columns)).collect()
@@ -66,7 +72,8 @@ def repair_fact(spark: SparkSession, expected: DataFrame, path: str) -> list[int
         log.warning("start months rewritten: %s", wrong)
         month = F.col(PARTITION_COLUMN)
         listed = month.isin([m for m in wrong if m is not None]) | (month.isNull() & F.lit(None in wrong))
-        write_partitioned(with_started_month(expected).where(listed), path, dynamic=True)
+        together = with_started_month(trips).where(listed).hint("rebalance", PARTITION_COLUMN)
+        write_partitioned(build(together), path, dynamic=True, spread=False)
         for row in months:
             if row.differs and not row.expected:
                 name = NO_MONTH if row[PARTITION_COLUMN] is None else row[PARTITION_COLUMN]
