@@ -171,6 +171,14 @@ def test_a_refresh_looks_for_repeated_trips_once(spark, tmp_path, monkeypatch):
     assert rows(read_fact(spark, str(tmp_path)), "ride_id") == [("a",), ("b",)]
 
 
+def test_a_refresh_moves_trips_without_their_station_names(spark, tmp_path, monkeypatch):
+    moved = []
+    monkeypatch.setattr("tripmart.operators.marts.persist_evenly", lambda df: moved.append(df.columns) or df.persist())
+    refresh_marts(spark, raw(spark, ["a", "b"], 202504), str(tmp_path))
+    trips = [columns for columns in moved if "ride_id" in columns]
+    assert trips and not any("station_name" in c for columns in trips for c in columns)
+
+
 def test_a_refresh_spreads_the_trips_of_one_month_over_several_tasks(spark, tmp_path):
     name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(name)
