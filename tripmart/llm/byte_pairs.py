@@ -76,13 +76,8 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
 
-def vocabulary_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """One row with the literal tables of a vocabulary.
-
-    ``words`` gives the token character of a text that is a token, ``bytes`` that of each
-    single byte, ``pairs`` that of two neighbouring tokens whose bytes together are a token, and
-    ``hex`` the bytes of each rank as hexadecimal digits.
-    """
+def vocabulary_maps(ranks: dict[bytes, int]) -> tuple[list[dict[str, str]], list[str], list[dict[str, str]], list[str]]:
+    """The tables of ``vocabulary_table``, in its column order."""
     mark = {token: token_character(rank) for token, rank in ranks.items()}
     pairs = {
         mark[token[:i]] + mark[token[i:]]: mark[token]
@@ -99,10 +94,21 @@ def vocabulary_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
     digits = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         digits[rank] = token.hex()
-    return spark.createDataFrame(
-        [(hashed_maps(words), [mark[bytes([b])] for b in range(256)], hashed_maps(pairs), digits)],
-        "words array<map<string,string>>, bytes array<string>, pairs array<map<string,string>>, hex array<string>",
-    )
+    return hashed_maps(words), [mark[bytes([b])] for b in range(256)], hashed_maps(pairs), digits
+
+
+def vocabulary_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """One row with the literal tables of a vocabulary.
+
+    ``words`` gives the token character of a text that is a token, ``bytes`` that of each
+    single byte, ``pairs`` that of two neighbouring tokens whose bytes together are a token, and
+    ``hex`` the bytes of each rank as hexadecimal digits.
+
+    A task builds and stores them, so that the driver holds only the ranks.
+    """
+    tables = spark.sparkContext.parallelize([ranks], 1).map(vocabulary_maps)
+    columns = "words array<map<string,string>>, bytes array<string>, pairs array<map<string,string>>, hex array<string>"
+    return store(spark.createDataFrame(tables, columns), "vocabulary")
 
 
 def fold_word(word: Column, table: Column) -> Column:
